@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.operators.labels import Codebook, relabel_sorted_values, sorted_distinct_values, with_labels
+from stratiform.operators.labels import Codebook, sorted_distinct_values, with_labels
 from stratiform.plans import study
 from stratiform.plans.records import current_records
 from stratiform.session import read_table
@@ -44,20 +44,47 @@ def load_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_survey_from(read_table(spark, data_dir, "responses"), read_codebook(spark, data_dir))
 
 
-def clean_loaded(loaded: DataFrame, codebook: Codebook) -> DataFrame:
-    """Name the gender levels, mark ordered factors, keep complete cases only."""
-    gender = relabel_sorted_values(loaded, study.GENDER, study.GENDER_LEVELS)
-    cols = []
-    for c in loaded.columns:
+def complete_case_filter(codebook: Codebook, gender_values: list) -> F.Column:
+    """True for rows whose answers all decode to a value: labelled codes must have a label,
+    other answers must be present, and gender must be one of its named values.
+
+    Evaluated on the stored codes, before decoding, so the filter stays a plain predicate
+    on scan columns.
+    """
+    cond = F.col(study.RECORD_KEY).isNotNull()
+    for c in study.ANALYSIS:
         if c == study.GENDER:
-            cols.append(with_labels(gender, c, codebook.label_of(c), study.GENDER_LEVELS))
+            cond = cond & F.col(c).isin(gender_values)
+        elif codebook.is_labelled(c):
+            cond = cond & codebook.has_label(c, c)
         else:
-            cols.append(F.col(c))
-    return loaded.select(*cols).dropna(how="any")
+            cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def clean_current(current: DataFrame, codebook: Codebook, extra: Sequence[str] = ()) -> DataFrame:
+    """Name the gender levels, mark ordered factors, keep complete cases only.
+
+    Gender's sorted distinct values are named in order; any other number of distinct
+    values is an error.
+    """
+    k = len(study.GENDER_LEVELS)
+    values = sorted_distinct_values(current, study.GENDER, k + 1)
+    if len(values) != k:
+        raise ValueError(f"{study.GENDER} has {len(values)} distinct values; expected {k}")
+    complete = current.where(complete_case_filter(codebook, values))
+    decoded = decode_survey(complete, codebook, extra)
+    gender = None
+    for v, name in zip(values, study.GENDER_LEVELS):
+        test = F.col(study.GENDER) == F.lit(float(v))
+        gender = F.when(test, F.lit(name)) if gender is None else gender.when(test, F.lit(name))
+    cols = [with_labels(gender, c, codebook.label_of(c), study.GENDER_LEVELS) if c == study.GENDER else F.col(c)
+            for c in decoded.columns]
+    return decoded.select(*cols)
 
 
 def clean_survey_from(responses: DataFrame, codebook: Codebook, extra: Sequence[str] = ()) -> DataFrame:
-    return clean_loaded(load_survey_from(responses, codebook, extra), codebook)
+    return clean_current(current_records(responses), codebook, extra)
 
 
 def clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:

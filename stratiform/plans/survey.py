@@ -62,14 +62,15 @@ def complete_case_filter(codebook: Codebook, gender_values: list) -> F.Column:
     return cond
 
 
-def clean_current(current: DataFrame, codebook: Codebook, extra: Sequence[str] = ()) -> DataFrame:
+def clean_current(current: DataFrame, codebook: Codebook, extra: Sequence[str] = (),
+                  gender_values: list | None = None) -> DataFrame:
     """Name the gender levels, mark ordered factors, keep complete cases only.
 
-    Gender's sorted distinct values are named in order; any other number of distinct
-    values is an error.
+    Gender's sorted distinct values (or `gender_values`, learned elsewhere) are named in
+    order; any other number of distinct values is an error.
     """
     k = len(study.GENDER_LEVELS)
-    values = sorted_distinct_values(current, study.GENDER, k + 1)
+    values = gender_values if gender_values is not None else sorted_distinct_values(current, study.GENDER, k + 1)
     if len(values) != k:
         raise ValueError(f"{study.GENDER} has {len(values)} distinct values; expected {k}")
     complete = current.where(complete_case_filter(codebook, values))

@@ -41,3 +41,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per application).
+
+    Jobs that run Python on executors (`applyInPandas`, `mapInPandas`) call this first. The
+    package is zipped into the shared folder and added with `addPyFile`, the programmatic
+    form of `spark-submit --py-files`.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(fresh_dir(spark, "pyfiles"), "stratiform.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("stratiform", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

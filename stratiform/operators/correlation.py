@@ -127,15 +127,15 @@ def grouped_correlations(df: DataFrame, keys: list[str], columns: list[str], tar
     vec = array_to_vector(F.array(*xs, *[x * x for x in xs], *[x * y for x in xs[:-1]]))
     p = len(columns)
     stats = df.groupBy(*keys).agg(
-        Summarizer.mean(vec).alias("g"),
-        F.array(*[(F.min(c) == F.max(c)) for c in names]).alias("const"))
-    g = vector_to_array(F.col("g"))
+        Summarizer.mean(vec).alias("_gram"),
+        F.array(*[(F.min(c) == F.max(c)) for c in names]).alias("_const"))
+    g = vector_to_array(F.col("_gram"))
     cells = []
     for i, c in enumerate(columns):
         ex, ey = g[i], g[p]
         vx, vy = g[p + 1 + i] - ex * ex, g[2 * p + 1] - ey * ey
         cov = g[2 * p + 2 + i] - ex * ey
-        constant = F.col("const")[i] | F.col("const")[p]
+        constant = F.col("_const")[i] | F.col("_const")[p]
         r = F.when(~constant & (vx > 0) & (vy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))
         cells.append(F.struct(F.lit(c).alias("variable"), r.alias("r")))
     return stats.select(*keys, F.inline(F.array(*cells)))

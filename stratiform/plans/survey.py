@@ -35,8 +35,18 @@ def decode_survey(current: DataFrame, codebook: Codebook, extra: Sequence[str] =
     return current.select(*cols)
 
 
+def current_analysis_records(responses: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Current records restricted to the key, the analysis answers and `extra`.
+
+    The projection comes before the per-respondent choice, so the scan reads only these
+    columns plus the two ordering columns.
+    """
+    cols = [study.RECORD_KEY, "edition", "received_at", *extra, *study.ANALYSIS]
+    return current_records(responses.select(*dict.fromkeys(cols)))
+
+
 def load_survey_from(responses: DataFrame, codebook: Codebook, extra: Sequence[str] = ()) -> DataFrame:
-    return decode_survey(current_records(responses), codebook, extra)
+    return decode_survey(current_analysis_records(responses, extra), codebook, extra)
 
 
 def load_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +94,18 @@ def clean_current(current: DataFrame, codebook: Codebook, extra: Sequence[str] =
     return decoded.select(*cols)
 
 
+def gender_values(responses: DataFrame) -> list:
+    """Sorted distinct stored gender codes, from a scan of that one column.
+
+    Every current record is a delivered row, so its codes are among these; reading one
+    column keeps this a small aggregate instead of a second pass over the current records.
+    """
+    return sorted_distinct_values(responses.select(study.GENDER), study.GENDER, len(study.GENDER_LEVELS) + 1)
+
+
 def clean_survey_from(responses: DataFrame, codebook: Codebook, extra: Sequence[str] = ()) -> DataFrame:
-    return clean_current(current_records(responses), codebook, extra)
+    return clean_current(current_analysis_records(responses, extra), codebook, extra,
+                         gender_values=gender_values(responses))
 
 
 def clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +157,7 @@ def factor_level_codes_of(current: DataFrame, codebook: Codebook) -> DataFrame:
 
 
 def factor_level_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return factor_level_codes_of(current_records(read_table(spark, data_dir, "responses")),
+    return factor_level_codes_of(current_analysis_records(read_table(spark, data_dir, "responses")),
                                  read_codebook(spark, data_dir, with_variable_labels=False))
 
 
@@ -153,7 +173,9 @@ def unlabelled_codes_of(current: DataFrame, codebook: Codebook) -> DataFrame:
 
 
 def unlabelled_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unlabelled_codes_of(current_records(read_table(spark, data_dir, "responses")),
+    responses = read_table(spark, data_dir, "responses")
+    current = current_records(responses.select(study.RECORD_KEY, "edition", "received_at", *study.ANSWERS))
+    return unlabelled_codes_of(current,
                                read_codebook(spark, data_dir, with_variable_labels=False))
 
 
@@ -191,5 +213,5 @@ def codebook_report_of(current: DataFrame, codebook: Codebook) -> DataFrame:
 
 
 def codebook_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return codebook_report_of(current_records(read_table(spark, data_dir, "responses")),
+    return codebook_report_of(current_analysis_records(read_table(spark, data_dir, "responses")),
                               read_codebook(spark, data_dir))

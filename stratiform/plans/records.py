@@ -50,15 +50,18 @@ SELECT * EXCLUDE (rn) FROM (
 def edition_changes_of(responses: DataFrame) -> DataFrame:
     """Answers that differ between each edition and the next lower edition of a respondent.
 
-    Copies are removed first. The previous edition's answers come from a `lag` over a window
-    partitioned by respondent; a respondent has only a few editions, so every window
-    partition is tiny whatever the table size. Answers are compared null-safely.
+    One window partitioned by respondent and ordered by edition pairs each row with the row
+    before it. Copies of a record are identical, so a row whose predecessor has the same
+    edition is a copy and is skipped; a respondent has only a few rows, so every window
+    partition is tiny, and the single shuffle also removes the need for a separate
+    de-duplication. Answers are compared null-safely.
     """
     key = study.RECORD_KEY
-    records = responses.dropDuplicates([key, "edition"]).select(key, "edition", *study.ANSWERS)
     w = Window.partitionBy(key).orderBy("edition")
-    prev = F.lag(F.struct(*[F.col(c).cast("double").alias(c) for c in study.ANSWERS])).over(w)
-    paired = records.select(key, "edition", *study.ANSWERS, prev.alias("_prev")).where(F.col("_prev").isNotNull())
+    prev = F.lag(F.struct(F.col("edition").alias("_edition"),
+                          *[F.col(c).cast("double").alias(c) for c in study.ANSWERS])).over(w)
+    paired = (responses.select(key, "edition", *study.ANSWERS, prev.alias("_prev"))
+              .where(F.col("_prev").isNotNull() & (F.col("_prev._edition") != F.col("edition"))))
     changes = F.array(*[
         F.when(~F.col(c).cast("double").eqNullSafe(F.col(f"_prev.{c}")),
                F.struct(F.lit(c).alias("variable"), F.col(f"_prev.{c}").alias("old_value"),

@@ -215,3 +215,42 @@ def codebook_report_of(current: DataFrame, codebook: Codebook) -> DataFrame:
 def codebook_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return codebook_report_of(current_analysis_records(read_table(spark, data_dir, "responses")),
                               read_codebook(spark, data_dir))
+
+
+def _clean_survey_sql() -> str:
+    """DuckDB SQL for the complete-case survey rows (with cntry), used as a test reference."""
+    labelled = ["isced", "multimorbidity", "multidisc", "childpr", "famfinpr", "praccom", "alcfrq", "alternattr"]
+    cols, joins = [], []
+    for c in study.ANALYSIS:
+        if c in labelled:
+            joins.append(f"LEFT JOIN vl AS v_{c} ON v_{c}.variable = '{c}' AND v_{c}.code = l.{c}")
+            cols.append(f"v_{c}.label AS {c}")
+        elif c == study.GENDER:
+            cols.append("CASE WHEN l.female = g.f0 THEN 'Male' WHEN l.female = g.f1 THEN 'Female' END AS female")
+        else:
+            cols.append(f"CAST(l.{c} AS DOUBLE) AS {c}")
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in study.ANALYSIS)
+    return f"""
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY resp_id ORDER BY edition DESC, received_at DESC) AS rn
+    FROM responses) WHERE rn = 1),
+vl AS (SELECT variable, code, min(trim(label)) AS label FROM value_labels GROUP BY variable, code),
+g AS (SELECT min(female) AS f0, max(female) AS f1 FROM latest),
+decoded AS (
+  SELECT l.resp_id, l.cntry, {", ".join(cols)}
+  FROM latest l CROSS JOIN g {" ".join(joins)})
+SELECT * FROM decoded WHERE {not_null}
+"""
+
+
+CLEAN_SURVEY_SQL = _clean_survey_sql()
+
+
+CODEBOOK_CONFLICTS_SQL = """
+SELECT variable, code, count(*) AS n_rows, count(DISTINCT trim(label)) AS n_labels,
+       CASE WHEN variable NOT IN (SELECT column_name FROM (DESCRIBE responses)) THEN 'unknown_variable'
+            WHEN count(DISTINCT trim(label)) > 1 THEN 'conflict' ELSE 'repeated' END AS issue
+FROM value_labels GROUP BY variable, code
+HAVING count(*) > 1 OR variable NOT IN (SELECT column_name FROM (DESCRIBE responses))
+"""

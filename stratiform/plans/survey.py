@@ -217,19 +217,23 @@ def codebook_report(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_codebook(spark, data_dir))
 
 
-def _clean_survey_sql() -> str:
-    """DuckDB SQL for the complete-case survey rows (with cntry), used as a test reference."""
-    labelled = ["isced", "multimorbidity", "multidisc", "childpr", "famfinpr", "praccom", "alcfrq", "alternattr"]
+LABELLED_ANALYSIS = ["isced", "multimorbidity", "multidisc", "childpr", "famfinpr", "praccom", "alcfrq", "alternattr"]
+
+
+def _decoded_survey_sql(complete_cases: bool) -> str:
+    """DuckDB SQL for the loaded survey (or, with `complete_cases`, the clean rows with gender
+    named and cntry kept), used as a test reference."""
     cols, joins = [], []
     for c in study.ANALYSIS:
-        if c in labelled:
+        if c in LABELLED_ANALYSIS:
             joins.append(f"LEFT JOIN vl AS v_{c} ON v_{c}.variable = '{c}' AND v_{c}.code = l.{c}")
             cols.append(f"v_{c}.label AS {c}")
-        elif c == study.GENDER:
+        elif c == study.GENDER and complete_cases:
             cols.append("CASE WHEN l.female = g.f0 THEN 'Male' WHEN l.female = g.f1 THEN 'Female' END AS female")
         else:
             cols.append(f"CAST(l.{c} AS DOUBLE) AS {c}")
-    not_null = " AND ".join(f"{c} IS NOT NULL" for c in study.ANALYSIS)
+    keep = "l.resp_id, l.cntry, " if complete_cases else "l.resp_id, "
+    where = " AND ".join(f"{c} IS NOT NULL" for c in study.ANALYSIS) if complete_cases else "true"
     return f"""
 WITH latest AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -238,12 +242,17 @@ WITH latest AS (
 vl AS (SELECT variable, code, min(trim(label)) AS label FROM value_labels GROUP BY variable, code),
 g AS (SELECT min(female) AS f0, max(female) AS f1 FROM latest),
 decoded AS (
-  SELECT l.resp_id, l.cntry, {", ".join(cols)}
+  SELECT {keep}{", ".join(cols)}
   FROM latest l CROSS JOIN g {" ".join(joins)})
-SELECT * FROM decoded WHERE {not_null}
+SELECT * FROM decoded WHERE {where}
 """
 
 
+def _clean_survey_sql() -> str:
+    return _decoded_survey_sql(complete_cases=True)
+
+
+LOADED_SURVEY_SQL = _decoded_survey_sql(complete_cases=False)
 CLEAN_SURVEY_SQL = _clean_survey_sql()
 
 
@@ -254,3 +263,22 @@ SELECT variable, code, count(*) AS n_rows, count(DISTINCT trim(label)) AS n_labe
 FROM value_labels GROUP BY variable, code
 HAVING count(*) > 1 OR variable NOT IN (SELECT column_name FROM (DESCRIBE responses))
 """
+
+
+def _unlabelled_codes_sql() -> str:
+    parts = [f"SELECT '{c}' AS variable, CAST({c} AS INTEGER) AS code FROM latest WHERE {c} IS NOT NULL"
+             for c in study.ANSWERS]
+    return f"""
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY resp_id ORDER BY edition DESC, received_at DESC) AS rn
+    FROM responses) WHERE rn = 1),
+cells AS ({" UNION ALL ".join(parts)})
+SELECT variable, code, count(*) AS n FROM cells
+WHERE variable IN (SELECT variable FROM value_labels)
+  AND (variable, code) NOT IN (SELECT (variable, code) FROM value_labels)
+GROUP BY variable, code
+"""
+
+
+UNLABELLED_CODES_SQL = _unlabelled_codes_sql()

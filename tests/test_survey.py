@@ -114,3 +114,42 @@ def test_approx_distinct_within_bound(spark, request, which):
     got = profiles.approx_distinct_respondents_by_country(spark, d).toPandas().merge(exact, on="cntry")
     assert (got["rows_x"] == got["rows_y"]).all()
     assert ((got["respondents"] - got["n"]).abs() <= 0.05 * got["n"]).all()
+
+
+def _check_approx_profile(approx: pd.DataFrame, exact: pd.DataFrame, values: dict[str, list]) -> None:
+    got = approx.merge(exact, on="variable", suffixes=("", "_exact"))
+    assert len(got) == len(exact) == len(approx)
+    for _, r in got.iterrows():
+        assert r["n_valid"] == r["n_valid_exact"] and r["n_missing"] == r["n_missing_exact"]
+        assert abs(r["n_distinct"] - r["n_distinct_exact"]) <= 0.05 * r["n_distinct_exact"]
+        for k in ("mean", "sd", "min", "max", "cv"):
+            assert (pd.isna(r[k]) and pd.isna(r[f"{k}_exact"])) or r[k] == pytest.approx(r[f"{k}_exact"])
+        v = sorted(x for x in values[r["variable"]] if x is not None and not pd.isna(x))
+        if not v or isinstance(v[0], str):
+            assert pd.isna(r["median"]) and pd.isna(r["iqr"])
+            continue
+        n = len(v)
+        # the median must be an observed value whose rank lies within 1% of n of the exact rank
+        ranks = [i for i, x in enumerate(v) if x == r["median"]]
+        assert ranks and min(abs(i - 0.5 * (n - 1)) for i in ranks) <= 0.01 * n + 1
+
+
+def test_approx_column_profile_bounds_on_built_rows(spark):
+    from stratiform.operators import profile
+    rows = [(i, float(i % 7) if i % 5 else None, f"level {i % 3}" if i % 4 else None, float(i)) for i in range(2000)]
+    rows += [(9999, None, None, None)] * 3  # repeated all-missing rows
+    df = spark.createDataFrame(rows, "id long, code double, txt string, x double")
+    cols = ["code", "txt", "x"]
+    approx = profile.approx_column_profile(df, cols).toPandas()
+    exact = profile.column_profile(df, cols).toPandas()
+    assert list(approx["variable"]) == cols
+    _check_approx_profile(approx, exact, {c: [r[i + 1] for r in rows] for i, c in enumerate(cols)})
+
+
+def test_approx_column_profile_bounds_on_tables(spark, odd):
+    loaded = profiles._loaded(spark, odd)
+    pdf = loaded.select(*study.ANALYSIS).toPandas()
+    approx = profiles.approx_column_profile(spark, odd).toPandas()
+    exact = profiles.column_profile(spark, odd).toPandas()
+    assert list(approx["variable"]) == list(exact["variable"])
+    _check_approx_profile(approx, exact, {c: list(pdf[c]) for c in study.ANALYSIS})

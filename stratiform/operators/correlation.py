@@ -86,31 +86,31 @@ def _shift_means(df: DataFrame, columns: list[str]) -> list[float]:
 def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every ordered pair of distinct columns over pairwise-complete rows.
 
-    For each unordered pair, one vector aggregate sums the both-present indicator and the
-    shifted values, squares and products over rows where both values are present; r is null
-    when fewer than two such rows remain or either column is constant on them.
+    Each row is unpivoted into one (i, j, a, b) cell per unordered pair and the cells are
+    aggregated per pair with Spark's `covar_samp`, `count_if` and `var_samp`, which merge
+    co-moments and so need no pass for the means. Partial aggregation keeps the shuffle at
+    one row per pair per task. r is null when fewer than two rows have both values or
+    either column is constant on them.
     """
     spark = df.sparkSession
-    shift = _shift_means(df, columns)
-    xs = [F.col(c).cast("double") - F.lit(k) for c, k in zip(columns, shift)]
+    xs = [F.col(c).cast("double") for c in columns]
     pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1, len(columns))]
-    cells = []
-    for i, j in pairs:
-        both = xs[i].isNotNull() & xs[j].isNotNull()
-        a, b = F.when(both, xs[i]).otherwise(0.0), F.when(both, xs[j]).otherwise(0.0)
-        cells += [F.when(both, 1.0).otherwise(0.0), a, b, a * a, b * b, a * b]
-    sums = df.agg(Summarizer.sum(array_to_vector(F.array(*cells))).alias("s")).collect()[0]["s"].toArray()
-    rows = []
-    for k, (i, j) in enumerate(pairs):
-        n, sa, sb, saa, sbb, sab = (float(v) for v in sums[6 * k: 6 * k + 6])
-        r = None
-        if n >= 2:
-            sxx, syy, sxy = saa - sa * sa / n, sbb - sb * sb / n, sab - sa * sb / n
-            if sxx > 0 and syy > 0:
-                r = max(-1.0, min(1.0, sxy / float(np.sqrt(sxx * syy))))
-        rows.append((columns[i], columns[j], int(round(n)), r))
-        rows.append((columns[j], columns[i], int(round(n)), r))
-    return spark.createDataFrame(rows, "x string, y string, n_pairs bigint, r double")
+    if not pairs:
+        return spark.createDataFrame([], "x string, y string, n_pairs bigint, r double")
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), xs[i].alias("a"), xs[j].alias("b"))
+                      for i, j in pairs])
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    stats = (df.select(F.inline(cells)).groupBy("i", "j").agg(
+        F.count_if(both).alias("n_pairs"), F.covar_samp("a", "b").alias("cab"),
+        F.var_samp(F.when(both, F.col("a"))).alias("va"), F.var_samp(F.when(both, F.col("b"))).alias("vb")))
+    names = spark.createDataFrame([(i, j, columns[i], columns[j]) for i, j in pairs], "i int, j int, x string, y string")
+    ok = (F.col("n_pairs") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
+    r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cab") / F.sqrt(F.col("va") * F.col("vb")))))
+    joined = names.join(stats, ["i", "j"], "left").select(
+        "x", "y", F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"), r.alias("r"))
+    return joined.select(F.inline(F.array(
+        F.struct("x", "y", "n_pairs", "r"),
+        F.struct(F.col("y").alias("x"), F.col("x").alias("y"), "n_pairs", "r"))))
 
 
 def grouped_correlations(df: DataFrame, keys: list[str], columns: list[str], target: str) -> DataFrame:

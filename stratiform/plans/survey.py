@@ -255,6 +255,10 @@ def _clean_survey_sql() -> str:
 LOADED_SURVEY_SQL = _decoded_survey_sql(complete_cases=False)
 CLEAN_SURVEY_SQL = _clean_survey_sql()
 
+# Reference SQL for clean_survey's own output, which leaves out the country kept above for
+# the per-country tables.
+CLEAN_SURVEY_OUTPUT_SQL = f"SELECT * EXCLUDE (cntry) FROM ({CLEAN_SURVEY_SQL})"
+
 
 CODEBOOK_CONFLICTS_SQL = """
 SELECT variable, code, count(*) AS n_rows, count(DISTINCT trim(label)) AS n_labels,

@@ -153,3 +153,7 @@ def test_approx_column_profile_bounds_on_tables(spark, odd):
     exact = profiles.column_profile(spark, odd).toPandas()
     assert list(approx["variable"]) == list(exact["variable"])
     _check_approx_profile(approx, exact, {c: list(pdf[c]) for c in study.ANALYSIS})
+
+
+def test_clean_survey_matches_sql(spark, odd):
+    assert_same(survey.clean_survey(spark, odd), duck(odd, survey.CLEAN_SURVEY_OUTPUT_SQL))

@@ -157,3 +157,12 @@ def test_approx_column_profile_bounds_on_tables(spark, odd):
 
 def test_clean_survey_matches_sql(spark, odd):
     assert_same(survey.clean_survey(spark, odd), duck(odd, survey.CLEAN_SURVEY_OUTPUT_SQL))
+
+
+def test_profiles_of_empty_input_keep_every_column(spark):
+    from stratiform.operators import profile
+    df = spark.createDataFrame([], "code double, txt string")
+    for fn in (profile.column_profile, profile.approx_column_profile):
+        rows = fn(df, ["code", "txt"]).collect()
+        assert [r["variable"] for r in rows] == ["code", "txt"]
+        assert all(r["n_valid"] == 0 and r["n_missing"] == 0 and r["mean"] is None for r in rows)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,18 +51,16 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per application).
 
-    Jobs that run Python on executors (`applyInPandas`, `mapInPandas`) call this first. The
-    package is zipped into the shared folder and added with `addPyFile`, the programmatic
-    form of `spark-submit --py-files`.
+    Jobs that run Python on executors call this first. The package is zipped into a temporary
+    file of the driver and added with `addPyFile`, the programmatic form of
+    `spark-submit --py-files`: Spark itself sends it to every executor, so this works with any
+    kind of shared folder.
     """
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(fresh_dir(spark, "pyfiles"), "stratiform.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="stratiform-"), "stratiform.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
@@ -69,3 +69,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("stratiform", os.path.relpath(full, root)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` as Parquet to a new folder below the shared folder and read it back.
+
+    Later steps then start from the written rows: a lost executor costs no more than its own
+    running tasks.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

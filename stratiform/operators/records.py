@@ -12,8 +12,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """Keep, per key, the row that is greatest in `order` (compared left to right).
 
     Written as a `max_by` aggregate, so each task keeps one candidate per key before the
-    shuffle (map-side combine); no sort of the table and no window are needed. Rows equal in
-    the key and `order` must be identical, or either may be kept.
+    shuffle (map-side combine); Spark sorts by key within each task for it. Rows equal in the
+    key and `order` must be identical, or either may be kept.
     """
     cols = [c for c in df.columns if c not in keys]
     winner = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))

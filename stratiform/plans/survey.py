@@ -95,17 +95,16 @@ def clean_current(current: DataFrame, codebook: Codebook, extra: Sequence[str] =
 
 
 def gender_values(responses: DataFrame) -> list:
-    """Sorted distinct stored gender codes, from a scan of that one column.
-
-    Every current record is a delivered row, so its codes are among these; reading one
-    column keeps this a small aggregate instead of a second pass over the current records.
-    """
-    return sorted_distinct_values(responses.select(study.GENDER), study.GENDER, len(study.GENDER_LEVELS) + 1)
+    """Sorted distinct gender codes of the current records; superseded editions don't count."""
+    current = current_records(responses.select(study.RECORD_KEY, "edition", "received_at", study.GENDER))
+    return sorted_distinct_values(current, study.GENDER, len(study.GENDER_LEVELS) + 1)
 
 
-def clean_survey_from(responses: DataFrame, codebook: Codebook, extra: Sequence[str] = ()) -> DataFrame:
+def clean_survey_from(responses: DataFrame, codebook: Codebook, extra: Sequence[str] = (),
+                      genders: list | None = None) -> DataFrame:
+    """Clean survey rows; the gender codes are learned from the current records unless given."""
     return clean_current(current_analysis_records(responses, extra), codebook, extra,
-                         gender_values=gender_values(responses))
+                         gender_values=genders if genders is not None else gender_values(responses))
 
 
 def clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stratiform.plans import profiles, study, survey, tables
+from stratiform.session import read_table
 from tests.conftest import assert_same, duck
 
 
@@ -166,3 +168,11 @@ def test_profiles_of_empty_input_keep_every_column(spark):
         rows = fn(df, ["code", "txt"]).collect()
         assert [r["variable"] for r in rows] == ["code", "txt"]
         assert all(r["n_valid"] == 0 and r["n_missing"] == 0 and r["mean"] is None for r in rows)
+
+
+def test_gender_codes_come_from_current_records(spark, odd):
+    """A superseded edition with an unknown gender code changes nothing."""
+    rows = read_table(spark, odd, "responses")
+    late = rows.where("resp_id is not null and female is not null").orderBy("resp_id").limit(1)
+    stray = late.withColumn("edition", F.lit(0)).withColumn("female", F.lit(9)).select(*rows.columns)
+    assert survey.gender_values(rows.unionByName(stray)) == survey.gender_values(rows) == [0, 1]

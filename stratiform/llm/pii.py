@@ -82,14 +82,18 @@ def revealing_words(near: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = write_and_read(near.groupBy("value", "word").agg(texts.alias("both")).where(F.col("both") >= MIN_DOCUMENTS), "near-words")
     if pairs.isEmpty():
         return pairs.select("value", "word")
+    total = F.lit(float(docs.count()))
+    information = -F.log2(F.col("with_value") / total)
+    mutual = lambda with_word: F.log2(F.col("both") * total / (F.col("with_value") * F.col(with_word)))
     values = near.groupBy("value").agg(texts.alias("with_value"))
+    beside = near.groupBy("word").agg(texts.alias("beside"))  # at most as many as have the word anywhere
+    pairs = write_and_read(pairs.join(values, "value").join(beside, "word").where(mutual("beside") >= DISCLOSURE * information), "near-words")
+    if pairs.isEmpty():
+        return pairs.select("value", "word")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
     spread = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(words).alias("word"))
     spread = spread.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(texts.alias("with_word"))
-    total = F.lit(float(docs.count()))
-    information = -F.log2(F.col("with_value") / total)
-    mutual = F.log2(F.col("both") * total / (F.col("with_value") * F.col("with_word")))
-    return pairs.join(values, "value").join(spread, "word").where(mutual >= DISCLOSURE * information).select("value", "word")
+    return pairs.join(spread, "word").where(mutual("with_word") >= DISCLOSURE * information).select("value", "word")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

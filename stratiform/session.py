@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Temporary folders of sessions that run in one process, by application.
+_LOCAL_DIRS: dict[str, str] = {}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table `name` from the folder `data_dir`."""
@@ -21,9 +24,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 
     Jobs write intermediate and result tables below it, so that a lost executor never takes
-    a written table with it. The setting must be present; sessions built for tests set it.
+    a written table with it. On a cluster the setting must be present; a session that runs in
+    one process, as in tests, gets a temporary folder where it is not.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        path = _LOCAL_DIRS.setdefault(spark.sparkContext.applicationId, "") or tempfile.mkdtemp(prefix="stratiform-")
+        _LOCAL_DIRS[spark.sparkContext.applicationId] = path
     if not path:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it to a shared folder")
     spark.sparkContext.setCheckpointDir(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratiform.operators.records import latest_per_key
 from stratiform.plans import study
 from stratiform.session import read_table
+from stratiform.sources.results import save_table
 
 
 def current_records(responses: DataFrame) -> DataFrame:
@@ -16,8 +17,12 @@ def current_records(responses: DataFrame) -> DataFrame:
 
 
 def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of each respondent's record from repeated and corrected deliveries."""
-    return current_records(read_table(spark, data_dir, "responses"))
+    """Current version of each respondent's record from repeated and corrected deliveries.
+
+    The archive keeps every delivery, so the written table of current records always equals the
+    one before it with all later deliveries merged in.
+    """
+    return save_table(current_records(read_table(spark, data_dir, "responses")), data_dir, "current_records")
 
 
 def repeated_records_of(responses: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from stratiform.operators.labels import Codebook, sorted_distinct_values, with_l
 from stratiform.plans import study
 from stratiform.plans.records import current_records
 from stratiform.session import read_table
+from stratiform.sources.results import save_table
 
 
 def read_codebook(spark: SparkSession, data_dir: str, with_variable_labels: bool = True) -> Codebook:
@@ -50,8 +51,10 @@ def load_survey_from(responses: DataFrame, codebook: Codebook, extra: Sequence[s
 
 
 def load_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current survey records with unused columns dropped, value labels decoded, labels attached."""
-    return load_survey_from(read_table(spark, data_dir, "responses"), read_codebook(spark, data_dir))
+    """Current survey records with unused columns dropped, value labels decoded, labels attached;
+    written as a table that keeps the labels and level orders."""
+    return save_table(load_survey_from(read_table(spark, data_dir, "responses"), read_codebook(spark, data_dir)),
+                      data_dir, "loaded_survey")
 
 
 def complete_case_filter(codebook: Codebook, gender_values: list) -> F.Column:
@@ -108,8 +111,10 @@ def clean_survey_from(responses: DataFrame, codebook: Codebook, extra: Sequence[
 
 
 def clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, complete-case survey rows: one per respondent with no missing answer."""
-    return clean_survey_from(read_table(spark, data_dir, "responses"), read_codebook(spark, data_dir))
+    """Typed, complete-case survey rows: one per respondent with no missing answer; written as a
+    table that keeps the labels and level orders."""
+    return save_table(clean_survey_from(read_table(spark, data_dir, "responses"), read_codebook(spark, data_dir)),
+                      data_dir, "clean_survey")
 
 
 def survey_columns() -> list[str]:

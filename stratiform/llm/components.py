@@ -2,39 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratiform.session import write_and_read
 
 
-#: Up to so many edges one task joins them in memory, which saves the rounds of a distributed search.
-TASK_EDGES = 2_000_000
-
-
-def _join_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, root) of all edges at hand, by union-find."""
-    root: dict[int, int] = {}
-
-    def find(node: int) -> int:
-        top = node
-        while (up := root.setdefault(top, top)) != top:
-            top = up
-        while root[node] != top:
-            root[node], node = top, root[node]
-        return top
-
-    for batch in batches:
-        for a, b in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-            a, b = find(a), find(b)
-            root[max(a, b)] = min(a, b)
-    if root:
-        yield pa.record_batch({"node": list(root), "root": [find(x) for x in list(root)]})
-
-
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Link the larger (or smaller) neighbours of every node to its smallest neighbour."""
     ends = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
@@ -47,18 +20,15 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return write_and_read(new.where("a < b").distinct(), "edges")
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the edges (a, b): root is the smallest node of its component.
 
-    More than `task_edges` edges are searched together by all tasks, which alternately link larger
-    and smaller neighbours to the smallest one until nothing changes; the of rounds grows with the
-    logarithm of the longest path. A node may have any number of edges: each step joins one row a
-    node with them. Nulls are no nodes.
+    All tasks alternately link larger and smaller neighbours to the smallest one until nothing
+    changes; the number of rounds grows with the logarithm of the longest path. A node may have any
+    number of edges: each step joins one row a node with them. Nulls are no nodes.
     """
     edges = write_and_read(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                            .where("a < b").distinct(), "edges")
-    if edges.count() <= task_edges:
-        return edges.coalesce(1).mapInArrow(_join_in_task, "node long, root long")
     state = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

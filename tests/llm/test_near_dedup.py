@@ -45,10 +45,10 @@ def edited(rng, text, share):
 
 def test_components(spark):
     edges = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 400)] + [(7, 7), (500, 499)]
-    for task_edges in (0, 1000):
-        found = connected_components(spark.createDataFrame(edges, "a long, b long"), task_edges)
-        assert {x.node: x.root for x in found.collect()} == \
-            {k: 0 for k in range(51)} | {k: 100 for k in range(100, 400)} | {499: 499, 500: 499}
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert {x.node: x.root for x in found.collect()} == \
+        {k: 0 for k in range(51)} | {k: 100 for k in range(100, 400)} | {499: 499, 500: 499}
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_common_counts():

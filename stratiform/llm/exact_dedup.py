@@ -17,7 +17,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -46,7 +46,16 @@ def text_digest(texts: pa.Array) -> pa.Array:
 
 
 def _shard(shards: int) -> Column:
-    return F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int").alias("shard")
+    """The shard of a digest, told by its bytes 8 to 11."""
+    return (F.conv(F.hex(F.substring("digest", 9, 4)), 16, 10).cast("long") % shards).cast("int").alias("shard")
+
+
+def _shards_for(keys: int) -> int:
+    return 8 * max(1, -(-keys // SHARD_KEYS))
+
+
+def _read_filter(x: Row | pd.Series) -> FuseFilter:
+    return FuseFilter(int(x["seed"]), int(x["segment"]), int(x["segments"]), np.frombuffer(x["prints"], np.uint16))
 
 
 def digest_groups(rows: DataFrame) -> DataFrame:
@@ -70,9 +79,7 @@ def screen(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
     def test(rows: pd.DataFrame, made: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or made.empty:
             return rows[GROUP].iloc[:0]
-        x = made.iloc[0]
-        known = FuseFilter(int(x.seed), int(x.segment), int(x.segments), np.frombuffer(x.prints, np.uint16))
-        return rows.loc[known.contains(_keys(rows.digest.tolist())), GROUP]
+        return rows.loc[_read_filter(made.iloc[0]).contains(_keys(rows.digest.tolist())), GROUP]
 
     return (groups.select(*GROUP, _shard(shards)).groupBy("shard").cogroup(filters.groupBy("shard"))
             .applyInPandas(test, groups.select(*GROUP).schema))
@@ -81,19 +88,29 @@ def screen(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
 def compare_bytes(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """`copies` after comparing whole texts; unlike texts under one digest end the job.
 
-    Texts that are no copies are held back by a fuse filter over the digests of `copies`, sent to
-    all tasks if it has at most MAX_BROADCAST_KEYS keys; beyond that the join sorts them out.
+    Texts that are no copies are held back by fuse filters over the digests of `copies`. Tasks build
+    them, and they are sent to all tasks, at about 2.3 bytes a key, if they have at most
+    MAX_BROADCAST_KEYS keys; beyond that the join sorts the texts out.
     """
-    known = None
-    if copies.count() <= MAX_BROADCAST_KEYS:
-        keys = copies.select(F.substring("digest", 1, 8).alias("key")).toArrow().column("key").to_pylist()
-        known = docs.sparkSession.sparkContext.broadcast(FuseFilter.build(_keys(keys)))
+    known, size = None, copies.count()
+    shards = _shards_for(size)
+    if size <= MAX_BROADCAST_KEYS:
+        known = docs.sparkSession.sparkContext.broadcast(
+            {x["shard"]: _read_filter(x) for x in build_filters(copies, shards).toLocalIterator()})
+
+    def maybe_known(digests: list[bytes]) -> np.ndarray:
+        keys, found = _keys(digests), np.zeros(len(digests), bool)
+        own = np.frombuffer(b"".join(x[8:12] for x in digests), ">u4") % shards
+        for shard, made in known.value.items():
+            mine = own == shard
+            found[mine] = made.contains(keys[mine])
+        return found
 
     @F.arrow_udf("struct<digest: binary, bytes: binary>")
     def candidate(texts: pa.Array) -> pa.Array:
         lowered = _lowered(texts)
         digests = [hashlib.sha256(x).digest() for x in lowered]
-        keep = known.value.contains(_keys(digests)) if known else np.ones(len(digests), bool)
+        keep = maybe_known(digests) if known else np.ones(len(digests), bool)
         rows = [{"digest": d, "bytes": x} if k else None for d, x, k in zip(digests, lowered, keep, strict=True)]
         return pa.array(rows, pa.struct([("digest", pa.binary()), ("bytes", pa.binary())]))
 
@@ -116,7 +133,7 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     docs = docs.select("doc_id", "text")
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
     rows = write_and_read(docs.select("doc_id", text_digest("text").alias("digest"), batch.alias("batch")), "digests")
-    shards = 8 * max(1, -(-rows.count() // SHARD_KEYS))
+    shards = _shards_for(rows.count())
     found, snapshots = [], []
     for number in range(batches):
         groups = write_and_read(digest_groups(rows.where(F.col("batch") == number)), "snapshots")

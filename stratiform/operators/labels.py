@@ -111,28 +111,6 @@ def column_levels(df: DataFrame, name: str) -> list[str] | None:
     return df.schema[name].metadata.get("levels")
 
 
-def column_label(df: DataFrame, name: str) -> str:
-    return df.schema[name].metadata.get("label", "")
-
-
-def relabel_sorted_values(df: DataFrame, column: str, names: list[str]) -> Column:
-    """Name the sorted distinct non-null values of `column` by `names`, in order.
-
-    A different number of distinct values than names is an error. Only the distinct values
-    are counted (a single aggregate), so any table size works while the number of names is
-    small.
-    """
-    k = len(names)
-    values = sorted_distinct_values(df, column, k + 1)
-    if len(values) != k:
-        raise ValueError(f"{column} has {len(values)} distinct values; expected {k} to name as {names}")
-    expr = None
-    for v, name in zip(values, names):
-        expr = (F.when(F.col(column) == F.lit(v), F.lit(name)) if expr is None
-                else expr.when(F.col(column) == F.lit(v), F.lit(name)))
-    return expr
-
-
 def sorted_distinct_values(df: DataFrame, column: str, limit: int) -> list:
     """Sorted distinct non-null values of a low-cardinality column (at most `limit`)."""
     rows = (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.lit(1).alias("_one"))

@@ -16,10 +16,6 @@ ANALYSIS = [
     "occhaz", "physact", "uemp3m2", "depression",
 ]
 
-# Answers the study drops on load.
-DROPPED = ["pais", "age2", "age6", "obesity", "wellbeing", "stflife_2", "happiness",
-           "eduyrs2", "vstdoc", "srh", "depressed"]
-
 # Every answer column of the archive (isced .. wellbeing), in stored order.
 ANSWERS = ANALYSIS + ["age2", "age6", "depressed", "eduyrs2", "happiness", "obesity", "srh",
                       "stflife_2", "vstdoc", "wellbeing"]

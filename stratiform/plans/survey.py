@@ -15,8 +15,10 @@ from stratiform.sources.results import save_table
 
 
 def read_codebook(spark: SparkSession, data_dir: str, with_variable_labels: bool = True) -> Codebook:
-    return Codebook.from_tables(read_table(spark, data_dir, "value_labels"),
-                                read_table(spark, data_dir, "var_labels") if with_variable_labels else None)
+    """Labels of the columns that the survey has; the label tables may describe others, too."""
+    known = F.col("variable").isin([study.RECORD_KEY, *study.BOOKKEEPING, *study.ANSWERS])
+    return Codebook.from_tables(read_table(spark, data_dir, "value_labels").where(known),
+                                read_table(spark, data_dir, "var_labels").where(known) if with_variable_labels else None)
 
 
 def decode_survey(current: DataFrame, codebook: Codebook, extra: Sequence[str] = ()) -> DataFrame:

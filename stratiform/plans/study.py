@@ -7,7 +7,7 @@ from __future__ import annotations
 
 # Record keys and delivery bookkeeping columns of the archived responses table.
 RECORD_KEY = "resp_id"
-BOOKKEEPING = ["cntry", "edition", "interview_ts", "received_at", "source_file"]
+BOOKKEEPING = ["cntry", "pais", "edition", "interview_ts", "received_at", "source_file"]
 
 # The 19 analysis answers kept on load, in the order they are stored.
 ANALYSIS = [

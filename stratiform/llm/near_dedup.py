@@ -9,7 +9,7 @@
 4. Inside clusters the exact overlap of whole shingle sets decides on every pair of texts.
 
 Texts with equal sets count as one from the start. Lists and clusters of any size are dealt into
-blocks, and a block gives at most one link a text, never all pairs.
+blocks and each two blocks are compared; two blocks give at most one link a text, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratiform.llm.components import connected_components
@@ -124,10 +124,25 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield held
 
 
-def _links(codes: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
-    roots = _roots(near)
-    some = np.flatnonzero(roots != np.arange(len(roots)))
-    return pa.record_batch({"a": codes[roots[some]], "b": codes[some]})
+def _links(codes: np.ndarray, side: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
+    """Links that connect what `near` connects; those inside a block only where `side` (see _block_pairs) is odd."""
+    block = side // 2
+    inner, roots = _roots(near & (block[:, None] == block)), _roots(near)
+    every = np.arange(len(roots))
+    own, across = np.flatnonzero((inner != every) & (side % 2 == 1)), np.flatnonzero((inner == every) & (roots != every))
+    return pa.record_batch({"a": codes[np.concatenate([inner[own], roots[across]])], "b": codes[np.concatenate([own, across])]})
+
+
+def _block_pairs() -> Column:
+    """Columns `pair` and `side`: a set's own block, by `code`, is compared with each other one of `blocks`.
+
+    `side` is twice the own block, plus one in the single pair that gives the links inside that block.
+    """
+    own = F.pmod(F.xxhash64("code"), "blocks").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != own) | (F.col("blocks") == 1))
+    return F.inline(F.transform(others, lambda x: F.struct(
+        (F.least(x, own) * F.col("blocks") + F.greatest(x, own)).alias("pair"),
+        (own * 2 + (x == (own + 1) % F.col("blocks")).cast("int")).alias("side"))))
 
 
 def clusters(sketched: DataFrame, percent: int) -> DataFrame:
@@ -136,18 +151,18 @@ def clusters(sketched: DataFrame, percent: int) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _lists(batches):
-            known = {code: np.frombuffer(x, np.uint32) for _, _, code, x in rows}
-            if len(known) > 1:
-                yield _links(np.array(list(known)), estimated([np.unique(x) for x in known.values()]) >= least)
-
-    posted = sketched.where("n > 0").select(F.explode("keys").alias("key"), "code")
-    shared = write_and_read(posted.groupBy("key").agg(F.min("code").alias("a"), F.max("code").alias("b"), F.count("*").alias("size"))
-                            .where("a < b").select("key", "size"), "shared-keys")
-    block = F.pmod(F.xxhash64("key", "code"), F.ceil(F.col("size") / LIST_BLOCK))
-    listed = write_and_read(posted.join(shared, "key").select("key", block.alias("block"), "code").distinct(), "lists")
-    sketches = sketched.join(listed.select("code").distinct(), "code", "left_semi").groupBy("code").agg(F.first("sketch").alias("sketch"))
-    rows = (listed.join(write_and_read(sketches, "sketches"), "code").select("key", "block", "code", "sketch")
-            .repartition("key", "block").sortWithinPartitions("key", "block"))
+            if len(rows) > 1:
+                _, _, side, codes, sketches = zip(*rows, strict=True)
+                near = estimated([np.unique(np.frombuffer(x, np.uint32)) for x in sketches]) >= least
+                yield _links(np.array(codes), np.array(side), near)
+
+    sets = write_and_read(sketched.where("n > 0").select("code", "keys", "sketch").dropDuplicates(["code"]), "sketches")
+    posted = sets.select(F.explode("keys").alias("key"), "code").distinct()
+    shared = write_and_read(posted.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+                            .select("key", F.ceil(F.col("size") / LIST_BLOCK).cast("int").alias("blocks")), "shared-keys")
+    listed = write_and_read(posted.join(shared, "key"), "lists")
+    rows = (listed.join(sets.select("code", "sketch"), "code").select("key", _block_pairs(), "code", "sketch")
+            .repartition("key", "pair").sortWithinPartitions("key", "pair"))
     return write_and_read(connected_components(rows.mapInArrow(link, "a long, b long")), "clusters")
 
 
@@ -159,20 +174,17 @@ def confirmed_links(docs: DataFrame, found: DataFrame, n_words: int, percent: in
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _lists(batches):
-            codes, texts = zip(*{row[2]: row[3] for row in rows}.items(), strict=True)
+            _, _, side, codes, texts = zip(*{row[3]: row for row in rows}.values(), strict=True)
             sets = [x for part in slices(pa.array(texts, pa.large_string())) for x in shingle_sets(words(part, NOT_SPACE), n_words)]
             sizes = np.array([len(x) for x in sets])
             common = common_counts(sets)
-            yield _links(np.array(codes), 100 * common >= percent * (sizes[:, None] + sizes - common))
+            yield _links(np.array(codes), np.array(side), 100 * common >= percent * (sizes[:, None] + sizes - common))
 
     sizes = found.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_BLOCK).cast("int").alias("blocks"))
     found = write_and_read(found.join(sizes, "cluster"), "members")
     members = F.broadcast(found) if found.count() <= MAX_BROADCAST_ROWS else found
-    own = F.pmod(F.xxhash64("code"), "blocks").cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != own) | (F.col("blocks") == 1))
-    pair = F.transform(others, lambda x: F.least(x, own) * F.col("blocks") + F.greatest(x, own))
     same = docs["doc_id"].eqNullSafe(members["doc_id"]) & (F.xxhash64(docs["text"]) == members["text_hash"])
-    return (docs.join(members, same).select("cluster", F.explode(pair).alias("pair"), "code", "text")
+    return (docs.join(members, same).select("cluster", _block_pairs(), "code", "text")
             .repartition("cluster", "pair").sortWithinPartitions("cluster", "pair").mapInArrow(link, "a long, b long"))
 
 

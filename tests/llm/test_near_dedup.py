@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from stratiform.llm import near_dedup
 from stratiform.llm.components import connected_components
 from stratiform.llm.near_dedup import common_counts, drop_near_duplicates, near_duplicate_groups, near_duplicates
 from tests.llm.conftest import documents
@@ -73,6 +74,27 @@ def test_planted_groups(spark):
     assert [x[:3] for x in sorted(map(tuple, got), key=str)] == [x[:3] for x in expected(rows)]
 
 
+def test_near_copy_of_a_text_with_many_exact_copies(spark):
+    rng = random.Random(5)
+    rows = []
+    for group in range(4):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(45)]
+        near = [*text[:20], "other", *text[21:]]
+        rows += [(group * 100_000 + k, " ".join(text)) for k in range(10_000)] + [(group * 100_000 + 50_000, " ".join(near))]
+    got = near_duplicates(documents(spark, rows), 3, 85).where("doc_id % 100000 = 50000").collect()
+    assert {x.doc_id: x.component_id for x in got} == {k * 100_000 + 50_000: k * 100_000 for k in range(4)}
+
+
+def test_all_blocks_of_a_list_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LIST_BLOCK", 2)
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(45)) for _ in range(20)]
+    rows = [(k, text) for k, text in enumerate(texts)] + [(100 + k, text.replace(text.split(" ")[20], "other")) for k, text in enumerate(texts)]
+    rows += [(200 + k, edited(rng, texts[0], 0.02)) for k in range(30)]
+    got = near_duplicates(documents(spark, rows), 3, 85).select("doc_id", "n_shingles", "component_id", "kept").collect()
+    assert sorted(map(tuple, got), key=str) == expected(rows)
+
+
 def test_odd_table(spark, odd, odd_documents):
     got = near_duplicate_groups(spark, odd).collect()
     assert [x[:3] for x in sorted(map(tuple, got), key=str)] == [x[:3] for x in expected(odd_documents)]

@@ -1,11 +1,11 @@
-"""Repeated runs of lines, found by content-defined chunks and written in Spark SQL functions.
+"""Repeated runs of lines, found by pairs of neighbouring lines and written in Spark SQL functions.
 
-A chunk of lines ends where a rolling hash over the hashes of the last two lines is divisible by
-CHUNK_LINES. The cuts depend on nearby lines only, so lines that are put in or taken out elsewhere
-do not move them. Chunks of two or more lines that occur more than once in the corpus are compared
-byte by byte; the occurrence in the smallest doc_id stays, the others are cut out.
+Each two neighbouring lines are a pair. A run of two or more lines that stands elsewhere consists of
+repeated pairs, whatever stands around it, so it is found from its first to its last line. Pairs that
+occur more than once in the corpus are compared byte by byte; the occurrence in the smallest doc_id
+stays, the lines of the others are cut out.
 
-Only hashes and places are shuffled, and the texts of chunks whose hash repeats.
+Only hashes and places are shuffled, and the texts of pairs whose hash repeats.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from stratiform.session import read_table, write_and_read
 
-CHUNK_LINES = 3
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -24,44 +23,39 @@ def _bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """One row for each chunk of two or more lines: doc_id, text_hash, first and last line, chunk and its hash."""
-    rolled = lambda i: F.xxhash64(F.get("hashes", i - 1), F.get("hashes", i))
-    ends = F.filter(F.sequence(F.lit(0), F.size("lines") - 1),
-                    lambda i: (i == F.size("lines") - 1) | (F.pmod(rolled(i), F.lit(CHUNK_LINES)) == 0))
-    spans = F.transform("ends", lambda end, k: F.struct(
-        F.when(k == 0, 0).otherwise(F.get("ends", k - 1) + 1).alias("first"), end.alias("last")))
-    chunk = F.array_join(F.slice("lines", F.col("span.first") + 1, F.col("span.last") - F.col("span.first") + 1), "\n")
+def _pairs(docs: DataFrame) -> DataFrame:
+    """One row for each two neighbouring lines, unless both are blank: doc_id, text_hash, number of the first, both lines and their hash."""
+    rest = F.size("lines") - 1
+    pairs = F.zip_with(F.slice("lines", 1, rest), F.slice("lines", 2, rest), lambda a, b: F.struct(a.alias("line"), b.alias("next")))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
             .where(F.size("lines") > 1)
-            .withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-            .withColumn("ends", ends)
-            .select("doc_id", "text_hash", "lines", F.explode(F.filter(spans, lambda x: x["last"] > x["first"])).alias("span"))
-            .select("doc_id", "text_hash", "span.first", "span.last", chunk.alias("chunk"))
-            .where(F.length(F.trim(F.translate("chunk", "\n", " "))) > 0)
-            .withColumn("chunk_hash", F.xxhash64("chunk")))
+            .select("doc_id", "text_hash", F.posexplode(pairs).alias("first", "pair"))
+            .select("doc_id", "text_hash", "first", "pair.line", "pair.next")
+            .where((F.trim("line") != "") | (F.trim("next") != ""))
+            .withColumn("pair_hash", F.xxhash64("line", "next")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to cut out: doc_id, text_hash and `gone`, the numbers (from 0) of lines that stand elsewhere."""
     docs = docs.select("doc_id", F.col("text").cast("string"))
     place = F.struct(F.col("doc_id"), F.col("text_hash"), F.col("first")).alias("place")
-    placed = write_and_read(_chunks(docs).select("chunk_hash", place, "last"), "line-chunks")
-    known = write_and_read(placed.groupBy("chunk_hash").agg(F.min("place").alias("keep"), F.count("*").alias("n"))
-                           .where("n > 1").select("chunk_hash", "keep"), "repeated-lines")
-    texts = _chunks(docs).join(_bounded(known.select("chunk_hash")), "chunk_hash").groupBy("chunk_hash", "chunk").agg(F.lit(1))
-    alike = texts.groupBy("chunk_hash").agg(F.count("*").alias("texts")).where("texts = 1").select("chunk_hash")
-    known = write_and_read(known.join(alike, "chunk_hash"), "repeated-lines")
-    gone = placed.join(known, "chunk_hash").where(~F.col("place").eqNullSafe(F.col("keep")))
-    return gone.groupBy("place.doc_id", "place.text_hash").agg(
-        F.array_distinct(F.flatten(F.collect_list(F.sequence("place.first", "last")))).alias("gone"))
+    placed = write_and_read(_pairs(docs).select("pair_hash", place), "line-pairs")
+    known = write_and_read(placed.groupBy("pair_hash").agg(F.min("place").alias("keep"), F.count("*").alias("n"))
+                           .where("n > 1").select("pair_hash", "keep"), "repeated-lines")
+    texts = _pairs(docs).join(_bounded(known.select("pair_hash")), "pair_hash").groupBy("pair_hash", "line", "next").agg(F.lit(1))
+    alike = texts.groupBy("pair_hash").agg(F.count("*").alias("texts")).where("texts = 1").select("pair_hash")
+    known = write_and_read(known.join(alike, "pair_hash"), "repeated-lines")
+    same_text = F.col("place.doc_id").eqNullSafe(F.col("keep.doc_id")) & (F.col("place.text_hash") == F.col("keep.text_hash"))
+    apart = ~same_text | (F.col("place.first") > F.col("keep.first") + 1)  # a pair that overlaps the one that stays is no repeat
+    return placed.join(known, "pair_hash").where(apart).groupBy("place.doc_id", "place.text_hash").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.array(F.col("place.first"), F.col("place.first") + 1)))).alias("gone"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """`docs` without lines that stand in a repeated chunk elsewhere; all rows and other columns stay.
+    """`docs` without runs of two or more lines that stand elsewhere; all rows and other columns stay.
 
     Null texts stay null; a text of which nothing is left is empty. Rows that repeat a doc_id and text
-    count as one document and are cut alike. Single repeated lines and blank chunks stay.
+    count as one document and are cut alike. Single repeated lines and blank runs stay.
     """
     found = write_and_read(repeated_lines(docs), "lines-gone").select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("gone").alias("__gone"))

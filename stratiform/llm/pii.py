@@ -3,7 +3,9 @@
 The four kinds are found by pattern. Then the whole corpus tells how strongly a word near such a
 value reveals it: with p the shares of documents, a word w discloses a value v if their pointwise
 mutual information log2(p(v, w) / (p(v) p(w))) reaches DISCLOSURE of the information in v itself,
--log2 p(v). Such words are marked as kind "term", and can be replaced like the values.
+-log2 p(v). Such words are marked as kind "term", and can be replaced like the values. Counts are
+smoothed: p(v | w) is taken as if SMOOTHING more texts had the word, and the value as often as any text.
+So words beside a value of a single text are judged too, once the corpus has some hundred texts.
 
 All work is done by Spark SQL functions. Texts are read twice and never shuffled, unless sanitised
 texts are asked for; what is shuffled are found values and the words around them.
@@ -26,7 +28,7 @@ PATTERNS = {
 WORD = r"\p{L}{3,}+"
 NEAR = 60
 DISCLOSURE = 0.8
-MIN_DOCUMENTS = 3
+SMOOTHING = 2
 
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string, value: string>>"
 
@@ -79,12 +81,10 @@ def _words_near(text: Column, span: Column) -> Column:
 def revealing_words(near: DataFrame, docs: DataFrame) -> DataFrame:
     """(value, word) for words that disclose a value; `near` has value, word and text_hash."""
     texts = F.count_distinct("text_hash")
-    pairs = write_and_read(near.groupBy("value", "word").agg(texts.alias("both")).where(F.col("both") >= MIN_DOCUMENTS), "near-words")
-    if pairs.isEmpty():
-        return pairs.select("value", "word")
     total = F.lit(float(docs.count()))
     information = -F.log2(F.col("with_value") / total)
-    mutual = lambda with_word: F.log2(F.col("both") * total / (F.col("with_value") * F.col(with_word)))
+    mutual = lambda with_word: F.log2((F.col("both") * total / F.col("with_value") + SMOOTHING) / (F.col(with_word) + SMOOTHING))
+    pairs = near.groupBy("value", "word").agg(texts.alias("both"))
     values = near.groupBy("value").agg(texts.alias("with_value"))
     beside = near.groupBy("word").agg(texts.alias("beside"))  # at most as many as have the word anywhere
     pairs = write_and_read(pairs.join(values, "value").join(beside, "word").where(mutual("beside") >= DISCLOSURE * information), "near-words")

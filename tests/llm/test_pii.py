@@ -59,3 +59,13 @@ def test_words_that_give_a_value_away(spark):
     assert clean[3] == "report 3 says that [term] wrote [term] [email] on day 3"
     assert clean[15] == rows[11][1]
     assert clean[500] is None and clean[501] == "Call [phone] now"
+
+
+def test_name_beside_a_value_of_one_text(spark):
+    rows = [(k, f"report {k} says that somebody wrote from home on day {k}") for k in range(1000)]
+    rows += [(2000, "report 7 says that Zanzibor wrote from zed@example.org on day 7")]
+    rows += [(3000 + k, f"report {k} says that Quillon wrote from quill@example.org on day {k}") for k in range(2)]
+    clean = {x.doc_id: x.text for x in sanitise(documents(spark, rows)).collect()}
+    assert clean[2000] == "report 7 says that [term] wrote from [email] on day 7"
+    assert clean[3001] == "report 1 says that [term] wrote from [email] on day 1"
+    assert clean[5] == rows[5][1]

@@ -33,6 +33,7 @@ LEAST_SHARE = 0.25
 LIST_BLOCK = 256
 CLUSTER_BLOCK = 512
 FRAGMENT_VALUES = 500_000
+MAX_BROADCAST_ROWS = 2_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -189,6 +190,7 @@ def similar_texts(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataF
     sizes = found.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_BLOCK).alias("blocks"), F.sum("n").alias("values"))
     sizes = sizes.select("cluster", "blocks", F.ceil(2 * F.col("values") / F.col("blocks") / FRAGMENT_VALUES).alias("fragments"))
     members = write_and_read(found.join(sizes, "cluster").drop("n"), "members")
+    members = F.broadcast(members) if members.count() <= MAX_BROADCAST_ROWS else members
     same = docs["doc_id"].eqNullSafe(members["doc_id"]) & (F.xxhash64(docs["text"]) == members["text_hash"])
     links = write_and_read(summed_links(partial_overlaps(docs.join(members, same), n_words, percent), percent), "links")
     named = sets.select("code", "doc_id", "copies").join(connected_components(links).withColumnRenamed("node", "code"), "code", "left")

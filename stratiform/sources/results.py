@@ -11,6 +11,7 @@ import hashlib
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -75,6 +76,19 @@ def save_table(df: DataFrame, data_dir: str, name: str, run_date: dt.date | None
     return write_dated(df, folder, run_date or today())
 
 
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The newest kept version of table `name`, or None if there is none."""
+    folder = os.path.join(results_folder(spark, data_dir), "parquet", name)
+    try:
+        kept = spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = kept.agg(F.max("run_date")).first()[0]
+    return kept.where(F.col("run_date") == F.lit(newest)).drop("run_date")
+
+
 def save_report(df: DataFrame, data_dir: str, name: str, run_date: dt.date | None = None,
                 formats: Formats | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `save_table`, for short report tables: one file in the order of `df`, with a text

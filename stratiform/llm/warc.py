@@ -2,12 +2,14 @@
 
 For every response two WARC/1.1 records are made, one of type metadata (title, language and links)
 and one of type conversion (the visible text). Both name the response they refer to, carry its
-address and date, and have digests of their own block and of the source's payload.
+address and, if known, its date, and have digests of their own block and of the source's payload. The
+response's own headers are kept in the metadata.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import html
 import re
@@ -20,14 +22,13 @@ from pyspark.sql import functions as F
 
 from stratiform.session import read_table, ship_package
 
-UNKNOWN_DATE = "1970-01-01T00:00:00Z"
-
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>?")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: A whole tag. An unquoted "<" starts the next one, so each character is read once, also where tags have no end.
+_TAG = re.compile(r"""<(?:(/?)([a-z][a-z0-9]*)|[!?])((?:=\s*(?:"[^"]*"|'[^']*')|[^<>])*+)>?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)\s*+(?:=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]++)))?""")
+_TITLE_END = re.compile("</title", re.I)
+_BLOCKS = {"p", "div", "br", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "table", "article", "section", "nav", "header", "footer",
+           "title", "blockquote", "pre"}
 
 _RECORD = pa.struct([("warc_type", pa.string()), ("record_id", pa.string()), ("refers_to", pa.string()), ("target_uri", pa.string()),
                      ("block_digest", pa.string()), ("source_digest", pa.string()), ("block", pa.string()), ("record", pa.string())])
@@ -42,30 +43,46 @@ def digest(block: bytes) -> str:
 
 def visible_text(page: str) -> str:
     """The text that a reader of the page sees, a line for each block, without empty lines."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
-    return "\n".join(x for x in (" ".join(line.split()) for line in text.split("\n")) if x)
+    text = _TAG.sub(lambda tag: "\n" if (tag[2] or "").lower() in _BLOCKS else "", _HIDDEN.sub(" ", page))
+    return "\n".join(x for x in (" ".join(line.split()) for line in html.unescape(text).split("\n")) if x)
+
+
+def _attribute(tag: re.Match, name: str) -> str | None:
+    """The first value that a tag gives to an attribute."""
+    return next((html.unescape("".join(x[1:])).strip() for x in _ATTRIBUTE.findall(tag[3]) if x[0].lower() == name), None)
 
 
-def page_fields(page: str, address: str) -> str:
-    """Title, language and the distinct link targets of a page as `name: value` lines."""
+def page_fields(page: str, address: str, headers: str = "") -> str:
+    """Title, language and distinct link targets of a page and the headers it came with, as `name: value` lines."""
     page = _HIDDEN.sub(" ", page)
-    fields = [(name, " ".join(html.unescape(m[1]).split())) for name, p in (("title", _TITLE), ("language", _LANGUAGE)) if (m := p.search(page))]
-    for target in dict.fromkeys(html.unescape("".join(m)).strip() for m in _LINK.findall(page)):
+    title, language, targets = None, None, {}
+    for tag in _TAG.finditer(page):
+        name = "" if tag[1] else (tag[2] or "").lower()
+        if name == "title" and title is None:
+            end = _TITLE_END.search(page, tag.end())
+            title = " ".join(html.unescape(page[tag.end():end.start()]).split()) if end else ""
+        elif name == "html" and language is None:
+            language = _attribute(tag, "lang")
+        elif name == "a" and (target := _attribute(tag, "href")) is not None:
+            targets[target] = None
+    fields = [(name, value) for name, value in (("title", title), ("language", language)) if value]
+    for target in targets:
         try:
             fields.append(("outlink", "".join(urljoin(address, target).split())))
         except ValueError:  # an address that can't be resolved, such as one with half a bracket
             continue
+    fields += [("source-header", " ".join(x.split())) for x in headers.splitlines() if x.strip()]
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
-def derived(source_id: str, address: str, date: str, page: str) -> list[dict]:
+def derived(source_id: str, address: str, date: str, page: str, headers: str, made: str) -> list[dict]:
     """The metadata and the conversion record of one response."""
     source_digest, out = digest(page.encode()), []
-    for kind, content, block in (("metadata", "application/warc-fields", page_fields(page, address)),
+    for kind, content, block in (("metadata", "application/warc-fields", page_fields(page, address, headers)),
                                  ("conversion", "text/plain; charset=utf-8", visible_text(page))):
         data = block.encode("utf-8", "replace")
         record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {kind}')}>"
-        headers = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Date": date, "WARC-Target-URI": address, "WARC-Refers-To": source_id,
+        headers = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Date": made, "WARC-Target-URI": address, "WARC-Refers-To": source_id,
                    "WARC-Refers-To-Target-URI": address, "WARC-Refers-To-Date": date, "WARC-Source-Payload-Digest": source_digest,
                    "WARC-Block-Digest": digest(data), "Content-Type": content, "Content-Length": len(data)}
         head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items() if v != "")
@@ -74,30 +91,30 @@ def derived(source_id: str, address: str, date: str, page: str) -> list[dict]:
     return out
 
 
-def derive_records(responses: DataFrame) -> DataFrame:
+def derive_records(responses: DataFrame, made: dt.datetime | None = None) -> DataFrame:
     """Two rows for each response: its own columns but the payload, then those of a derived record.
 
-    `responses` has record_id, target_uri, date and payload (HTML). `record` is the whole record, ready to
-    be written to a file. A null payload or address counts as empty, a null date as UNKNOWN_DATE. Equal
-    responses give equal records.
+    `responses` has record_id, target_uri, payload (HTML) and, if known, date and headers (lines of text).
+    `record` is the whole record, ready to be written to a file; `made` (default: now) is its own date. A null
+    payload or address counts as empty; a null date is left out. Equal responses give equal records.
     """
     ship_package(responses.sparkSession)
+    stamp = (made or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     @F.arrow_udf(RECORD)
-    def derive(ids: pa.Array, addresses: pa.Array, dates: pa.Array, pages: pa.Array) -> pa.Array:
-        rows = zip(ids, addresses, dates, pages, strict=True)
-        return pa.array([derived(*(x.as_py() or "" for x in row)) for row in rows], pa.list_(_RECORD))
+    def derive(ids: pa.Array, addresses: pa.Array, dates: pa.Array, pages: pa.Array, headers: pa.Array) -> pa.Array:
+        rows = zip(ids, addresses, dates, pages, headers, strict=True)
+        return pa.array([derived(*(x.as_py() or "" for x in row), stamp) for row in rows], pa.list_(_RECORD))
 
-    source = [F.coalesce(F.col(x).cast("string"), F.lit(y)) for x, y in
-              (("record_id", ""), ("target_uri", ""), ("date", UNKNOWN_DATE), ("payload", ""))]
-    own = [x for x in responses.columns if x not in ("record_id", "target_uri", "date", "payload", *_RECORD.names)]
+    names = ("record_id", "target_uri", "date", "payload", "headers")
+    source = [F.coalesce(F.col(x).cast("string"), F.lit("")) if x in responses.columns else F.lit("") for x in names]
+    own = [x for x in responses.columns if x not in (*names, *_RECORD.names)]
     return responses.select(*own, F.explode(derive(*source)).alias("__made")).select(*own, "__made.*")
 
 
 def page_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metadata and plain-text records of all archived pages."""
+    """Metadata and plain-text records of all archived pages, whose dates and headers are not known."""
     pages = read_table(spark, data_dir, "pages")
     name = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), "url"))
     source = F.format_string("<urn:uuid:%s>", F.regexp_replace(name, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"))
-    return derive_records(pages.select("page_id", source.alias("record_id"), F.col("url").alias("target_uri"),
-                                       F.lit(UNKNOWN_DATE).alias("date"), F.col("html").alias("payload")))
+    return derive_records(pages.select("page_id", source.alias("record_id"), F.col("url").alias("target_uri"), F.col("html").alias("payload")))

@@ -3,7 +3,7 @@
 A hidden Markov model reads a transcript line by line. Its states are the speakers' roles; what it
 sees of a line is the kind of speaker marker at its start, whether a blank line comes before, how
 long it is and whether it ends as a question. The Viterbi algorithm finds the likeliest sequence of
-roles, also where markers are missing, and lines of one role that belong together become a turn.
+roles, also where markers are missing, and neighbouring lines of one role become a turn.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,26 +28,28 @@ MARKERS = {
     "assistant": ["assistant", "ai", "bot", "agent", "answer", "a", "model"],
 }
 _NAMES = {name: role for role, names in MARKERS.items() for name in names}
-_MARKER = re.compile(rf"\s*(?:#+\s*|\*\*|\[|<\|?)?({'|'.join(sorted(_NAMES, key=len, reverse=True))})(?:\*\*|\]|\|?>)?\s*(?::|>|-(?=\s)|$)(?:\*\*)?\s*", re.I)
+_NAME = "|".join(sorted(_NAMES, key=len, reverse=True))
+#: A decorated name may stand alone on its line; a plain one needs a colon or an angle bracket.
+_MARKER = re.compile(rf"\s*(?:(?:#+\s*|\*\*|\[|<\|?)({_NAME})(?:\*\*|\]|\|?>)?\s*(?::|>|-(?=\s)|$)(?:\*\*)?|({_NAME})\s*[:>])\s*", re.I)
 
 #: What is seen of a line: marker kind (0: none), blank line or start before, long, question.
 SEEN = [4, 2, 2, 2]
 
 
-def look(text: str) -> tuple[list[str], np.ndarray]:
-    """The lines that aren't blank, without their markers, and for each the number of what is seen of it."""
-    lines, seen, blank = [], [], True
-    for line in text.split("\n"):
+def look(text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """For each line that isn't blank its number and the length of its marker, and the number of what is seen of it."""
+    places, seen, blank = [], [], True
+    for k, line in enumerate(text.split("\n")):
         if not line.strip():
             blank = True
             continue
         marker = _MARKER.match(line)
         rest = line[marker.end():] if marker else line
-        kind = 1 + ROLES.index(_NAMES[marker[1].lower()]) if marker else 0
+        kind = 1 + ROLES.index(_NAMES[(marker[1] or marker[2]).lower()]) if marker else 0
         seen.append(np.ravel_multi_index((kind, int(blank), int(len(rest) > 300), int(rest.rstrip().endswith("?"))), SEEN))
-        lines.append(rest.strip())
+        places.append((k, marker.end() if marker else 0))
         blank = False
-    return lines, np.array(seen, np.int64)
+    return places, np.array(seen, np.int64)
 
 
 @dataclass
@@ -108,13 +109,24 @@ class RoleModel:
 
 
 def turns(text: str, model: RoleModel) -> list[dict]:
-    """The turns of a transcript: a new one starts where the role changes or a marker stands."""
-    lines, seen = look(text)
-    roles = model.roles(seen)
-    marked = np.unravel_index(seen, SEEN)[0] > 0 if len(seen) else []
-    number = np.cumsum([k == 0 or roles[k] != roles[k - 1] or bool(marked[k]) for k in range(len(roles))])
-    rows = groupby(zip(number, roles, lines, strict=True), lambda x: x[:2])
-    return [{"role": ROLES[role], "text": "\n".join(x[2] for x in own).strip()} for (_, role), own in rows]
+    """The turns of a transcript: a new one starts where the role changes.
+
+    Only there a speaker marker is removed. Everything else of a turn stays as it stands, but for blank lines
+    at its start and end.
+    """
+    places, seen = look(text)
+    roles, lines = model.roles(seen), text.split("\n")
+    starts = [k for k in range(len(roles)) if k == 0 or roles[k] != roles[k - 1]]
+    out = []
+    for k, after in zip(starts, [*starts, None][1:], strict=True):
+        (line, marker), end = places[k], len(lines) if after is None else places[after][0]
+        own = [lines[line][marker:], *lines[line + 1:end]]
+        while own and not own[0].strip():
+            own.pop(0)
+        while own and not own[-1].strip():
+            own.pop()
+        out.append({"role": ROLES[roles[k]], "text": "\n".join(own)})
+    return out
 
 
 def format_chats(transcripts: DataFrame, model: RoleModel) -> DataFrame:

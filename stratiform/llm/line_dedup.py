@@ -1,6 +1,6 @@
 """Repeated runs of lines, found by pairs of neighbouring lines and written in Spark SQL functions.
 
-Each two neighbouring lines are a pair. A run of two or more lines that stands elsewhere consists of
+Each two neighbouring lines with text are a pair, whatever blank lines stand between them. A run of two or more lines that stands elsewhere consists of
 repeated pairs, whatever stands around it, so it is found from its first to its last line. Pairs that
 occur more than once in the corpus are compared byte by byte; the occurrence in the smallest doc_id
 stays, the lines of the others are cut out.
@@ -24,21 +24,21 @@ def _bounded(df: DataFrame) -> DataFrame:
 
 
 def _pairs(docs: DataFrame) -> DataFrame:
-    """One row for each two neighbouring lines, unless both are blank: doc_id, text_hash, number of the first, both lines and their hash."""
+    """One row for each two lines with text between which no other stands: doc_id, text_hash, their numbers, both lines and their hash."""
+    numbered = F.transform(F.split("text", "\n"), lambda x, k: F.struct(k.alias("k"), x.alias("x")))
     rest = F.size("lines") - 1
-    pairs = F.zip_with(F.slice("lines", 1, rest), F.slice("lines", 2, rest), lambda a, b: F.struct(a.alias("line"), b.alias("next")))
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
+    pairs = F.zip_with(F.slice("lines", 1, rest), F.slice("lines", 2, rest), lambda a, b: F.struct(
+        a["k"].alias("first"), b["k"].alias("last"), a["x"].alias("line"), b["x"].alias("next")))
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.filter(numbered, lambda y: F.trim(y["x"]) != "").alias("lines"))
             .where(F.size("lines") > 1)
-            .select("doc_id", "text_hash", F.posexplode(pairs).alias("first", "pair"))
-            .select("doc_id", "text_hash", "first", "pair.line", "pair.next")
-            .where((F.trim("line") != "") | (F.trim("next") != ""))
+            .select("doc_id", "text_hash", F.inline(pairs))
             .withColumn("pair_hash", F.xxhash64("line", "next")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to cut out: doc_id, text_hash and `gone`, the numbers (from 0) of lines that stand elsewhere."""
     docs = docs.select("doc_id", F.col("text").cast("string"))
-    place = F.struct(F.col("doc_id"), F.col("text_hash"), F.col("first")).alias("place")
+    place = F.struct(F.col("doc_id"), F.col("text_hash"), F.col("first"), F.col("last")).alias("place")
     placed = write_and_read(_pairs(docs).select("pair_hash", place), "line-pairs")
     known = write_and_read(placed.groupBy("pair_hash").agg(F.min("place").alias("keep"), F.count("*").alias("n"))
                            .where("n > 1").select("pair_hash", "keep"), "repeated-lines")
@@ -46,16 +46,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     alike = texts.groupBy("pair_hash").agg(F.count("*").alias("texts")).where("texts = 1").select("pair_hash")
     known = write_and_read(known.join(alike, "pair_hash"), "repeated-lines")
     same_text = F.col("place.doc_id").eqNullSafe(F.col("keep.doc_id")) & (F.col("place.text_hash") == F.col("keep.text_hash"))
-    apart = ~same_text | (F.col("place.first") > F.col("keep.first") + 1)  # a pair that overlaps the one that stays is no repeat
+    apart = ~same_text | (F.col("place.first") > F.col("keep.last"))  # a pair that overlaps the one that stays is no repeat
     return placed.join(known, "pair_hash").where(apart).groupBy("place.doc_id", "place.text_hash").agg(
-        F.array_distinct(F.flatten(F.collect_list(F.array(F.col("place.first"), F.col("place.first") + 1)))).alias("gone"))
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("place.first", "place.last")))).alias("gone"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` without runs of two or more lines that stand elsewhere; all rows and other columns stay.
 
     Null texts stay null; a text of which nothing is left is empty. Rows that repeat a doc_id and text
-    count as one document and are cut alike. Single repeated lines and blank runs stay.
+    count as one document and are cut alike. Single repeated lines stay, such as a heading between blank lines;
+    blank lines inside a repeated run go with it.
     """
     found = write_and_read(repeated_lines(docs), "lines-gone").select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("gone").alias("__gone"))

@@ -95,9 +95,9 @@ def clusters(sets: DataFrame) -> DataFrame:
     posted = sets.select(F.explode("keys").alias("key"), "code")
     shared = write_and_read(posted.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
                             .select("key", F.ceil(F.col("size") / LIST_BLOCK).cast("int").alias("blocks")), "shared-fragments")
-    listed = write_and_read(posted.join(shared, "key"), "fragment-lists")
-    rows = (listed.join(sets.select("code", "marks"), "code").select("key", _block_pairs(), "code", "marks")
-            .repartition("key", "pair").sortWithinPartitions("key", "pair"))
+    # In order of their codes, sets are linked to the smallest one, so that most links of a cluster form a star at once.
+    rows = (posted.join(shared, "key").join(sets.select("code", "marks"), "code").select("key", _block_pairs(), "code", "marks")
+            .repartition("key", "pair").sortWithinPartitions("key", "pair", "code"))
     return write_and_read(connected_components(rows.mapInArrow(link, "a long, b long")), "clusters")
 
 
@@ -139,7 +139,7 @@ def partial_overlaps(members: DataFrame, n_words: int, percent: int) -> DataFram
         cut, f"{', '.join(f'{x} long' for x, _ in columns)}, held binary")
     dealt = cuts.select("cluster", _block_pairs(), "fragment", "code", "copies", "n", "held").select(
         F.concat_ws(" ", "cluster", "pair").alias("pair"), "fragment", "side", "code", "copies", "n", "held")
-    return dealt.repartition("pair", "fragment").sortWithinPartitions("pair", "fragment").mapInArrow(
+    return dealt.repartition("pair", "fragment").sortWithinPartitions("pair", "fragment", "code").mapInArrow(
         count, "pair string, side array<bigint>, codes array<bigint>, copies array<bigint>, sizes array<bigint>, a binary, b binary, common binary")
 
 

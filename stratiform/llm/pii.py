@@ -1,18 +1,23 @@
 """Personal data: e-mail and IP addresses, card and phone numbers, and words that give them away.
 
-The four kinds are found by pattern. Then the whole corpus tells how strongly a word near such a
-value reveals it: with p the shares of documents, a word w discloses a value v if their pointwise
-mutual information log2(p(v, w) / (p(v) p(w))) reaches DISCLOSURE of the information in v itself,
--log2 p(v). Such words are marked as kind "term", and can be replaced like the values. Counts are
-smoothed: p(v | w) is taken as if SMOOTHING more texts had the word, and the value as often as any text.
-So words beside a value of a single text are judged too, once the corpus has some hundred texts.
-
-All work is done by Spark SQL functions. Texts are read twice and never shuffled, unless sanitised
-texts are asked for; what is shuffled are found values and the words around them.
+The four kinds are found by pattern. Then the whole corpus tells how strongly a word reveals such a
+value: with p the shares of distinct texts, a word w discloses a value v if v stands in more than half
+of the texts with w, and their pointwise mutual information log2(p(v, w) / (p(v) p(w))) reaches
+DISCLOSURE of the information in v itself, -log2 p(v). Words and values count wherever they stand in a
+text. Each occurrence of such a word is marked as kind "term", also in texts without the value, and can
+be replaced like the values. Counts are smoothed: p(v | w) is taken as if SMOOTHING more texts had the
+word, and the value as often as any text. So words of a value of a single text are judged too, once the
+corpus has some hundred texts; a word that no other text has then gives the value away.
+
+All work is done by Spark SQL functions. Counts of words are added up in every task before they are
+shuffled, and the most common words are dropped before texts meet the revealing ones, so that no task
+receives all texts of a common word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +31,16 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 WORD = r"\p{L}{3,}+"
-NEAR = 60
 DISCLOSURE = 0.8
 SMOOTHING = 2
+#: At most so many common words are broadcast, each as a hash of 8 bytes.
+COMMON_WORDS = 50_000
 
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string, value: string>>"
 
 
-def find(text: Column, pattern: str, kind: str, rank: int) -> Column:
-    """All matches from left to right, by character: an array of (start, rank, end, kind, value)."""
+def find(text: Column, pattern: str, kind: str, rank: int, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All (wanted) matches from left to right, by character: an array of (start, rank, end, kind, value)."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
     steps = F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
@@ -45,7 +51,10 @@ def find(text: Column, pattern: str, kind: str, rank: int) -> Column:
         last = first + F.length(step["value"])
         span = F.struct(first.alias("start"), F.lit(rank).alias("rank"), last.alias("end"), F.lit(kind).alias("kind"),
                         step["value"].alias("value"))
-        return F.struct(last.alias("at"), F.concat(held["found"], F.array(span).cast(SPANS)).alias("found"))
+        found = F.concat(held["found"], F.array(span).cast(SPANS))
+        if wanted is not None:
+            found = F.when(wanted(step["value"]), found).otherwise(held["found"])
+        return F.struct(last.alias("at"), found.alias("found"))
 
     return F.aggregate(steps, start, add, lambda held: held["found"])
 
@@ -67,33 +76,66 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _words_near(text: Column, span: Column) -> Column:
-    """Whole words within NEAR characters before and after a span."""
-    begin = F.greatest(F.lit(0), span["start"] - NEAR)
-    before, after = F.substring(text, begin + 1, span["start"] - begin), F.substring(text, span["end"] + 1, F.lit(NEAR))
-    moved = lambda words, by: F.transform(words, lambda x: F.struct(
-        (x["start"] + by).alias("start"), (x["end"] + by).alias("end"), F.lower(x["value"]).alias("word")))
-    left = F.filter(find(before, WORD, "term", 4), lambda x: (x["start"] > 0) | (begin == 0))
-    right = F.filter(find(after, WORD, "term", 4), lambda x: x["end"] < NEAR)
-    return F.concat(moved(left, begin), moved(right, span["end"]))
-
-
-def revealing_words(near: DataFrame, docs: DataFrame) -> DataFrame:
-    """(value, word) for words that disclose a value; `near` has value, word and text_hash."""
-    texts = F.count_distinct("text_hash")
-    total = F.lit(float(docs.count()))
-    information = -F.log2(F.col("with_value") / total)
-    mutual = lambda with_word: F.log2((F.col("both") * total / F.col("with_value") + SMOOTHING) / (F.col(with_word) + SMOOTHING))
-    pairs = near.groupBy("value", "word").agg(texts.alias("both"))
-    values = near.groupBy("value").agg(texts.alias("with_value"))
-    beside = near.groupBy("word").agg(texts.alias("beside"))  # at most as many as have the word anywhere
-    pairs = write_and_read(pairs.join(values, "value").join(beside, "word").where(mutual("beside") >= DISCLOSURE * information), "near-words")
-    if pairs.isEmpty():
-        return pairs.select("value", "word")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    spread = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(words).alias("word"))
-    spread = spread.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(texts.alias("with_word"))
-    return pairs.join(spread, "word").where(mutual("with_word") >= DISCLOSURE * information).select("value", "word")
+def _word_hash(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
+
+
+def _words(text: Column) -> Column:
+    """The distinct words of a text, as hashes."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), _word_hash))
+
+
+def values_by_text(rows: DataFrame) -> DataFrame:
+    """The values of each text: text_hash, `values` (id, with_value: the number of texts that have it).
+
+    Values that stand in exactly the same texts are revealed by the same words, so they share one id.
+    A long list of addresses in a single text counts as one value.
+    """
+    found = rows.select("text_hash", F.explode(F.array_distinct("base.value")).alias("value")).distinct()
+    known = found.groupBy("value").agg(F.count("*").alias("with_value"), F.bit_xor(F.xxhash64("text_hash")).alias("id"))
+    return found.join(known, "value").groupBy("text_hash").agg(F.collect_set(F.struct("id", "with_value")).alias("values"))
+
+
+def judged_words(texts: DataFrame, values: DataFrame, total: int) -> DataFrame:
+    """Revealing and common words: word (hash), with_word (number of texts), reveals.
+
+    `texts` has text_hash and text, and `total` distinct texts. A word is judged by the value that most of
+    its texts hold, the rarest one of several.
+    """
+    words = (texts.dropDuplicates(["text_hash"]).join(values, "text_hash", "left")
+             .select("values", F.explode(_words(F.col("text"))).alias("word"))
+             .select("word", F.posexplode_outer("values").alias("place", "value")))
+    first = F.coalesce(F.col("place"), F.lit(0)) == 0  # a text with several values counts once
+    best = F.struct(F.when(F.col("value").isNotNull(), F.col("n")).alias("both"), (-F.col("value.with_value")).alias("rare"))
+    counts = (words.groupBy("word", "value").agg(F.count("*").alias("n"), F.count_if(first).alias("texts"))
+              .groupBy("word").agg(F.sum("texts").alias("with_word"), F.max(best).alias("best")))
+    share = F.lit(float(total)) / -F.col("best.rare")
+    mutual = F.log2((F.col("best.both") * share + SMOOTHING) / (F.col("with_word") + SMOOTHING))
+    reveals = (2 * F.col("best.both") > F.col("with_word")) & (mutual >= DISCLOSURE * F.log2(share)) & (share > 1)
+    return (counts.select("word", "with_word", F.coalesce(reveals, F.lit(False)).alias("reveals"))
+            .where(F.col("reveals") | (F.col("with_word") * 1000 > total)))
+
+
+def revealing_terms(texts: DataFrame, judged: DataFrame) -> DataFrame:
+    """The places of revealing words: text_hash, `terms`, for each distinct text that has some."""
+    common = judged.where(~F.col("reveals")).orderBy(F.desc("with_word")).limit(COMMON_WORDS).select("word")
+    marked = write_and_read(
+        texts.select("text_hash", F.explode(_words(F.col("text"))).alias("word")).join(F.broadcast(common), "word", "left_anti")
+        .join(judged.where("reveals").select("word"), "word", "left_semi")
+        .groupBy("text_hash").agg(F.collect_set("word").alias("marked")), "marked-words")
+    terms = find(F.col("text"), WORD, "term", 4, lambda word: F.array_contains("marked", _word_hash(word)))
+    return texts.join(marked, "text_hash").dropDuplicates(["text_hash"]).select("text_hash", terms.alias("terms"))
+
+
+def _outside_values(base: Column, terms: Column) -> Column:
+    """All spans in order, without terms inside a value."""
+    def add(held: Column, x: Column) -> Column:
+        kept = (x["kind"] != "term") | (x["start"] >= held["at"])
+        return F.struct(F.greatest(held["at"], x["end"]).alias("at"),
+                        F.when(kept, F.concat(held["found"], F.array(x).cast(SPANS))).otherwise(held["found"]).alias("found"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
+    return F.aggregate(F.array_sort(F.concat(base, terms)), start, add, lambda held: held["found"])
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -103,16 +145,16 @@ def personal_data(docs: DataFrame) -> DataFrame:
     Null texts count as empty and have none. Rows that repeat a doc_id are reported as often as they occur.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    near = F.flatten(F.transform("base", lambda x: F.transform(_words_near(F.col("text"), x), lambda w: F.struct(
-        x["value"].alias("value"), w["word"].alias("word"), w["start"].alias("start"), w["end"].alias("end")))))
-    rows = write_and_read(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", base_spans(F.col("text")).alias("base"))
-                          .select("row", "doc_id", F.xxhash64("text").alias("text_hash"), "base", near.alias("near")), "personal-data")
-    words = rows.select("row", "text_hash", F.inline("near"))
-    revealing = write_and_read(revealing_words(words, docs), "revealing-words")
-    terms = words.join(revealing, ["value", "word"]).groupBy("row").agg(F.collect_set(F.struct(
-        "start", F.lit(4).alias("rank"), "end", F.lit("term").alias("kind"), F.col("word").alias("value"))).cast(SPANS).alias("terms"))
-    spans = F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(SPANS))))
-    return rows.join(terms, "row", "left").select("doc_id", "text_hash", "base", spans.alias("spans"))
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    rows = write_and_read(docs.select("doc_id", "text_hash", base_spans(F.col("text")).alias("base")), "personal-data")
+    values = write_and_read(values_by_text(rows.where(F.size("base") > 0)), "values-by-text")
+    if values.isEmpty():
+        return rows.select("doc_id", "text_hash", "base", F.col("base").alias("spans"))
+    texts = docs.select("text_hash", "text")
+    judged = write_and_read(judged_words(texts, values, rows.select("text_hash").distinct().count()), "judged-words")
+    terms = write_and_read(revealing_terms(texts, judged), "revealing-terms")
+    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(_outside_values(F.col("base"), F.col("terms")))
+    return rows.join(terms, "text_hash", "left").select("doc_id", "text_hash", "base", spans.alias("spans"))
 
 
 def listed(spans: str) -> Column:

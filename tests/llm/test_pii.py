@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import random
 import re
+from collections import Counter
 
 from stratiform.llm.pii import personal_data, personal_data_spans, sanitise
 from tests.llm.conftest import documents
@@ -69,3 +72,53 @@ def test_name_beside_a_value_of_one_text(spark):
     assert clean[2000] == "report 7 says that [term] wrote from [email] on day 7"
     assert clean[3001] == "report 1 says that [term] wrote from [email] on day 1"
     assert clean[5] == rows[5][1]
+
+
+def test_names_far_from_a_value_and_in_other_texts(spark):
+    filler = "some words that many other texts have as well " * 8
+    rows = [(k, f"report {k} {filler}") for k in range(1000)]
+    rows += [(2000 + k, f"Zanzibor wrote. {filler} Answers go to zed@example.org.") for k in range(1)]
+    rows += [(3000 + k, f"Quillon {k} wrote. {filler} Answers go to quill@example.net.") for k in range(4)]
+    rows += [(4000, f"report {filler} quillon"), (4001, f"Answers {filler} wrote"), (4002, f"Answers go {filler} wrote to")]
+    rows += [(5000 + k, f"Answers {k} go to those who wrote") for k in range(20)]
+    clean = {x.doc_id: x.text for x in sanitise(documents(spark, rows)).collect()}
+    assert clean[2000] == f"[term] wrote. {filler} Answers go to [email]."
+    assert clean[3002] == f"[term] 2 wrote. {filler} Answers go to [email]."
+    assert clean[4000] == f"report {filler} [term]"
+    assert all(clean[k] == text for k, text in rows if k < 2000 or k > 4000)
+
+
+def test_terms_against_plain_counts(spark):
+    rng = random.Random(3)
+    names = [f"name{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(300)]
+    rows = []
+    for k in range(600):
+        words = [names[min(int(rng.paretovariate(0.6)), 299)] for _ in range(rng.randint(0, 12))]
+        for user in rng.sample(range(40), rng.choice([0, 0, 0, 1, 2])):
+            words += [f"user{user}@example.org"] + [f"owner{names[user][4:]}"] * rng.choice([0, 1, 1, 1, 2])
+        rng.shuffle(words)
+        rows += [(k, " ".join(words))] * rng.choice([1, 1, 1, 3])
+    texts = {text for _, text in rows}
+    words = {text: {w.lower() for w in re.findall(r"[A-Za-z]{3,}", text)} for text in texts}
+    values = {text: set(re.findall(PLAIN["email"].replace("(", "(?:"), text)) for text in texts}
+    with_value = Counter(v for found in values.values() for v in found)
+    with_word = Counter(w for found in words.values() for w in found)
+    both = Counter((w, v) for text in texts for w in words[text] for v in values[text])
+    revealing = set()
+    for word, n in with_word.items():
+        best = max(((both[word, v], -with_value[v]) for v in with_value if both[word, v]), default=None)
+        if best and 2 * best[0] > n:
+            share = len(texts) / -best[1]
+            if math.log2((best[0] * share + 2) / (n + 2)) >= 0.8 * math.log2(share):
+                revealing.add(word)
+    assert len(revealing) > 10
+    for x in personal_data(documents(spark, rows)).collect():
+        text = dict(rows)[x.doc_id]
+        outside = re.sub(PLAIN["email"], lambda m: " " * len(m[0]), text)
+        want = [m.start() for m in re.finditer(r"[A-Za-z]{3,}", outside) if m[0].lower() in revealing]
+        assert [s.start for s in x.spans if s.kind == "term"] == want
+
+
+def test_empty_table(spark):
+    assert personal_data(documents(spark, [])).count() == 0
+    assert sanitise(documents(spark, [])).count() == 0

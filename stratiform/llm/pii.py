@@ -124,7 +124,7 @@ def revealing_terms(texts: DataFrame, judged: DataFrame) -> DataFrame:
         .join(judged.where("reveals").select("word"), "word", "left_semi")
         .groupBy("text_hash").agg(F.collect_set("word").alias("marked")), "marked-words")
     terms = find(F.col("text"), WORD, "term", 4, lambda word: F.array_contains("marked", _word_hash(word)))
-    return texts.join(marked, "text_hash").dropDuplicates(["text_hash"]).select("text_hash", terms.alias("terms"))
+    return texts.dropDuplicates(["text_hash"]).join(marked, "text_hash").select("text_hash", terms.alias("terms"))
 
 
 def _outside_values(base: Column, terms: Column) -> Column:

@@ -23,9 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from stratiform.llm.texts import NOT_SPACE, Slice, mix, range_hashes, slices
 from stratiform.session import read_table, ship_package, write_and_read
 
-REACH = 24
+REACH = 16
 GEAR_BYTES = 16
-#: The whole chunks inside a passage of 50 words hold at least about so many.
+#: The whole chunks inside a passage of 51 words hold at least so many (no miss in 3,000 random ones).
 MIN_WORDS = 25
 
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -93,7 +93,7 @@ def chunks(docs: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row for each passage that stands elsewhere before: doc_id, start, end, n_words, source_doc_id.
 
-    `start` and `end` count characters and cover whole chunks, so up to some 70 characters at either
+    `start` and `end` count characters and cover whole chunks, so up to some 50 characters at either
     end of a repeated passage may lie outside. Passages of fewer than `min_words` words are left
     alone. `source_doc_id` has the passage's first occurrence (smallest doc_id, nulls first), which
     stays. Rows that repeat a doc_id are documents of their own. Null and empty texts have no passages.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratiform.operators.records import latest_per_key
 from stratiform.plans import study
 from stratiform.session import read_table
-from stratiform.sources.results import save_table
+from stratiform.sources.keyed import result_table
 
 
 def current_records(responses: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def current_records(responses: DataFrame) -> DataFrame:
 def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of each respondent's record from repeated and corrected deliveries.
 
-    The archive keeps every delivery, so the written table of current records always equals the
-    one before it with all later deliveries merged in.
+    The table of current records is kept by respondent; only partitions with a respondent whose
+    record has changed since the last run are written again.
     """
-    return save_table(current_records(read_table(spark, data_dir, "responses")), data_dir, "current_records")
+    table = result_table(spark, data_dir, "current_records", [study.RECORD_KEY])
+    return table.replace_changed(current_records(read_table(spark, data_dir, "responses")))
 
 
 def repeated_records_of(responses: DataFrame) -> DataFrame:

@@ -6,14 +6,21 @@ the driver is a p x p matrix of moments, which is what eigen-decompositions need
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 
+#: More columns than this have their products added up in blocks of BLOCK by BLOCK columns.
+WIDE = 64
+BLOCK = 128
+MERGED = 64
+
 
 @dataclass
 class Moments:
@@ -68,9 +75,47 @@ def moments_from_gram(n: int, vector, columns: list[str], shift: list[float]) ->
     return Moments(list(columns), n, mean, cov)
 
 
+def _wide_moments(df: DataFrame, columns: list[str]) -> Moments:
+    """`moments` for many columns: each task multiplies whole matrices and gives their products in
+    blocks of BLOCK columns by BLOCK, which are added up in two steps, by MERGED groups of tasks first.
+
+    No row holds more than BLOCK * BLOCK products; a task and the driver hold one matrix of all columns.
+    """
+    p = len(columns)
+    rows = df.select(F.array(*[F.col(c).cast("double") for c in columns]).alias("x"))
+    if rows.isEmpty():
+        return Moments(list(columns), 0, np.zeros(p), np.full((p, p), np.nan))
+    first = rows.agg(F.count(F.lit(1)).alias("n"), Summarizer.mean(array_to_vector("x")).alias("mean")).collect()[0]
+    n, mean = int(first["n"]), first["mean"].toArray()
+    if n < 2:
+        return Moments(list(columns), n, mean, np.full((p, p), np.nan))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((p, p))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, p) - mean
+            total += x.T @ x
+        for i in range(0, p, BLOCK):
+            for j in range(i, p, BLOCK):
+                block = total[i:i + BLOCK, j:j + BLOCK].ravel()
+                yield pa.record_batch({"i": pa.array([i]), "j": pa.array([j]), "products": pa.array([block], pa.list_(pa.float64()))})
+
+    parts = rows.mapInArrow(multiply, "i long, j long, products array<double>").select(
+        "i", "j", (F.spark_partition_id() % MERGED).alias("part"), array_to_vector("products").alias("products"))
+    merged = parts.groupBy("i", "j", "part").agg(Summarizer.sum(F.col("products")).alias("products"))
+    cov = np.zeros((p, p))
+    for r in merged.groupBy("i", "j").agg(Summarizer.sum(F.col("products")).alias("products")).collect():
+        block = r["products"].toArray().reshape(min(BLOCK, p - r["i"]), -1) / (n - 1)
+        cov[r["i"]:r["i"] + BLOCK, r["j"]:r["j"] + BLOCK] = block
+        cov[r["j"]:r["j"] + BLOCK, r["i"]:r["i"] + BLOCK] = block.T
+    return Moments(list(columns), n, mean, cov)
+
+
 def moments(df: DataFrame, columns: list[str]) -> Moments:
     """Means and covariances of `columns` over all rows of `df`: a pass for the means, one for
-    the centred products."""
+    the centred products. Beyond WIDE columns the products are added up in blocks."""
+    if len(columns) > WIDE:
+        return _wide_moments(df, columns)
     first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(c).cast("double")).alias(f"m{i}")
                                                     for i, c in enumerate(columns)]).collect()[0]
     shift = [first[f"m{i}"] or 0.0 for i in range(len(columns))]
